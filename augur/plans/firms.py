@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from augur.core.frames import col, distinct_rows, finite, ratio_columns, unpivot
 from augur.functions.rules import BANKRUPTCY_SCREEN, rule_tree
-from augur.operators import metrics, profile, selection
+from augur.operators import metrics, profile, selection, split
 from augur.sources.tables import read_table, write_table
 
 LABEL = "bankrupt"
@@ -198,6 +198,26 @@ def ratio_mutual_info_rank(spark: SparkSession, folder: str) -> DataFrame:
     return selection.mutual_info_binned(df, ratio_columns(df), LABEL, k=20, bins=10)
 
 
+# ---------------------------------------------------------------- splits
+
+def firm_stratified_holdout(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Class-stratified 80/20 membership of each report, reproducible by seed."""
+    df = reports(spark, folder).select(KEY, LABEL)
+    return split.stratified_holdout(df, KEY, LABEL, 0.2, seed).select(KEY, "split")
+
+
+def firm_stratified_folds(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Five class-stratified folds of the reports."""
+    df = reports(spark, folder).select(KEY, LABEL)
+    return split.stratified_folds(df, KEY, LABEL, 5, seed).select(KEY, "fold")
+
+
+def firm_fold_counts(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Rows of each class inside and outside each of the five folds."""
+    df = reports(spark, folder).select(KEY, LABEL)
+    return split.fold_counts(split.stratified_folds(df, KEY, LABEL, 5, seed), LABEL, 5)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over views named after the tables; used by the tests as an
 # independent statement of what the queries above return.
