@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +16,7 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8,
     On a cluster, pass the cluster master and a partition count sized so that
     one shuffle partition holds roughly 128-256 MB.
     """
-    return (
+    session = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -28,6 +29,8 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+    ship_library(session)
+    return session
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -49,3 +52,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the checkpoint folder for tables a job writes itself."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+_SHIPPED_KEY = "augur.library.shipped"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per session.
+
+    Vectorised UDFs and ``mapInPandas`` functions refer to library helpers;
+    the package is zipped and added with ``addPyFile`` so every executor can
+    import it, on a local machine or a cluster alike.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "") == "true":
+        return
+    package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    root = os.path.dirname(package_dir)
+    out = os.path.join(tempfile.mkdtemp(prefix="augur-lib-"), "augur.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(out)
+    spark.conf.set(_SHIPPED_KEY, "true")

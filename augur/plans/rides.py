@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from augur.core.frames import distinct_rows
-from augur.operators import metrics, split
+from augur.operators import drift, metrics, split
 from augur.operators.encode import latest_per_key
 from augur.sources.tables import read_table, write_table
 
@@ -98,3 +98,21 @@ def ride_intercept_gradient(spark: SparkSession, folder: str) -> DataFrame:
     b = F.col("intercept")
     return cands.select(b, (-2 * (F.col("s1") - F.col("n") * b)).alias("gradient"),
                         (F.col("s2") - 2 * b * F.col("s1") + F.col("n") * b * b).alias("sse"))
+
+
+DRIFT_NUMERIC = ["temp", "atemp", "hum", "windspeed", "hr", "weekday", "cnt"]
+DRIFT_CATEGORICAL = ["season", "holiday", "workingday"]
+
+
+def with_period(df: DataFrame) -> DataFrame:
+    """Add ``period``: 'reference' up to the end of the first four weeks,
+    'current' after."""
+    end = F.lit(REFERENCE_END).cast("timestamp_ntz")
+    return df.withColumn("period", F.when(F.col("ts") <= end, "reference").otherwise("current"))
+
+
+def ride_reference_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Drift of ride features and counts after the first four weeks."""
+    cur = with_period(ride_hours_intake(spark, folder))
+    hr_cols = cur.withColumn("hr", F.hour("ts"))
+    return drift.drift_report(hr_cols, "period", DRIFT_NUMERIC, DRIFT_CATEGORICAL)

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from augur.core.session import ship_library
+
 
 def table_path(folder: str, name: str) -> str:
     """``<folder>/<name>.parquet``."""
@@ -15,6 +17,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table; filters and projections applied later are
     pushed into the scan by the optimizer."""
+    ship_library(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
