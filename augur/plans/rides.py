@@ -55,8 +55,9 @@ def write_ride_hours_intake(spark: SparkSession, folder: str, out_dir: str) -> N
 
 
 def model_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated rows with every model feature present."""
-    return ride_hours_intake(spark, folder).dropna(subset=FEATURES)
+    """Curated rows with the hour of day restored from ``ts`` and every model
+    feature present."""
+    return ride_hours_intake(spark, folder).withColumn("hr", F.hour("ts")).dropna(subset=FEATURES)
 
 
 def ride_time_split(spark: SparkSession, folder: str) -> DataFrame:
