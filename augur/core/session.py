@@ -39,14 +39,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     A cluster names a shared folder there. Only when the setting is absent
     (local runs and tests) is a fresh private folder created and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="augur-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    folder = configured or tempfile.mkdtemp(prefix="augur-ckpt-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
