@@ -218,7 +218,13 @@ def ratio_rfe_rank(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     Hessian sums of the remaining ratios.
     """
     df, names = model_rows(spark, folder)
-    z = encode.standardize(df, names)
+    return recursive_elimination(encode.standardize(df, names), names, k)
+
+
+def recursive_elimination(z: DataFrame, names: list[str], k: int) -> DataFrame:
+    """Recursive elimination over the standardized ``z_<name>`` columns of
+    ``z``: ``(feature, score, rank, selected)``, the ``k`` kept at rank 1."""
+    spark = z.sparkSession
     rows = models.training_rows(logistic.design(z, [f"z_{c}" for c in names], LABEL))
     remaining = list(range(len(names)))
     removed: list[int] = []
@@ -257,3 +263,23 @@ def ratio_model_importance_select(spark: SparkSession, folder: str, k: int = 15)
     _booster(LIGHT_BOOSTING).fit(rows).write().overwrite().save(work_dir(spark, "ratio_importance_model"))
     rows.unpersist()
     return table.withColumn("selected", F.col("rank") <= k)
+
+
+def bankruptcy_feature_consensus(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """Votes of three selectors, each keeping ``k`` standardized ratios:
+    recursive elimination with logistic regression, the univariate F test
+    and chi-square of shifted per-class sums. One row per ratio kept by at
+    least one selector."""
+    df, names = model_rows(spark, folder)
+    z = encode.standardize(df, names)
+    scaled = z.select(LABEL, *[F.col(f"z_{c}").alias(c) for c in names])
+    votes = None
+    for name, ranked in (("in_rfe", recursive_elimination(z, names, k)),
+                         ("in_f", selection.f_regression(scaled, names, LABEL, k)),
+                         ("in_chi2", selection.chi2_sums(scaled, names, LABEL, k))):
+        part = ranked.select("feature", F.col("selected").alias(name))
+        votes = part if votes is None else votes.join(part, "feature")
+    count = sum(F.col(c).cast("int") for c in ("in_rfe", "in_f", "in_chi2"))
+    return votes.withColumn("votes", count.cast("int")).filter(F.col("votes") > 0).select(
+        "feature", "in_rfe", "in_f", "in_chi2", "votes", (F.col("votes") >= 2).alias("in_majority"),
+        (F.col("votes") == 3).alias("in_all"))

@@ -161,3 +161,25 @@ def ride_explain_row(spark: SparkSession, folder: str) -> DataFrame:
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     return one.select(F.row_number().over(w).cast("int").alias("step"), "feature", "phi",
                       (F.lit(base) + F.sum("phi").over(run)).alias("running"))
+
+
+MONITOR_FOREST = dict(numTrees=50, maxDepth=16, featureSubsetStrategy="all", subsamplingRate=1.0, seed=42)
+
+
+def ride_regression_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """A 50-tree forest of counts fitted on the reference weeks only, scored
+    on both periods: rows, mean error, MAE, RMSE, MAPE (rows with cnt > 0),
+    R² and the largest absolute error per period."""
+    from pyspark.ml.regression import RandomForestRegressor
+
+    from augur.operators import metrics, models
+    from augur.plans.rides import with_period
+
+    rows = with_period(_rows(spark, folder))
+    data = models.assemble(rows, FEATURES, label=TARGET, keep=["period"])
+    train = models.training_rows(data.filter(F.col("period") == "reference"))
+    forest = RandomForestRegressor(**MONITOR_FOREST).fit(train)
+    scored = forest.transform(data)
+    out = metrics.regression_metrics(scored, "label", "prediction", by=["period"])
+    train.unpersist()
+    return out.select("period", "rows", "mean_error", "mae", "rmse", "mape", "r2", "max_error")
