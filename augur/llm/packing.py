@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 import unicodedata
 
 import numpy as np
@@ -25,8 +26,8 @@ from augur.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a task remembers; bounds its memory to some 100 MB.
-REMEMBERED_WORDS = 500_000
+#: Words, and parts of words, whose ids a task remembers; bounds its memory to some 300 MB.
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordIds(dict):
@@ -49,26 +50,33 @@ class WordIds(dict):
             parts.get("pre_tokenizer"), ensure_ascii=False).replace("\\\\", "\\")
         self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
+    def _bytes(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.dtype == '<u2' else 'I'}", *ids)
+
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
+            if len(self.pieces) >= REMEMBERED_WORDS:
+                self.pieces.clear()
             known = piece if piece.isascii() else self.letters.pre_tokenize_str(piece)[0][0]
-            ids = self.pieces[piece] = np.array([t.id for t in self.tokenizer.model.tokenize(known)],
-                                                self.dtype).tobytes()
+            ids = self.pieces[piece] = self._bytes([t.id for t in self.tokenizer.model.tokenize(known)])
         return ids
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) + len(self.pieces) > REMEMBERED_WORDS:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
-            self.pieces.clear()
         text = word.decode()
         letters = text.rstrip("!#$%&*,.:;?|")
-        if (self.plain and (not letters or letters.isalpha() and max(letters) < "ɐ"
-                            and unicodedata.is_normalized("NFC", letters) and letters.lower().isalpha())):
-            ids = (self._piece(letters.lower()) if letters else b"") + (
-                self._piece(text[len(letters):]) if len(letters) < len(text) else b"")
+        low = letters.lower()
+        plain = self.plain and (low.isalpha() or not low)
+        if plain and not letters.isascii():
+            plain = letters.isalpha() and max(letters) < "ɐ" and unicodedata.is_normalized("NFC", letters)
+        if plain:
+            ids = self._piece(low) if low else b""
+            if len(letters) < len(text):
+                ids += self._piece(text[len(letters):])
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+            ids = self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
