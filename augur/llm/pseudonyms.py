@@ -171,7 +171,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
             piece, F.coalesce(let(F.get(v, i), lambda x: pseudonym(x, key)), F.lit("")))), ""))
 
     own = F.col(f"`{text}`")
-    return docs.withColumn(text, F.when(own.rlike("[0-9@=:]") & own.rlike(ANY), replace(own)).otherwise(own))
+    return docs.withColumn(text, F.when(own.rlike("[0-9@=:]|AKIA") & own.rlike(ANY), replace(own)).otherwise(own))
 
 
 def pseudonym_key(spark: SparkSession) -> str:
