@@ -44,6 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = configured or tempfile.mkdtemp(prefix="augur-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder

@@ -50,9 +50,9 @@ def _categorical(counts: DataFrame) -> DataFrame:
                                        F.count(F.lit(1)).alias("k"),
                                        F.max(F.struct("n_ref", "value")).alias("_top"))
     j = counts.join(tot, "column")
-    exp = F.col("n_ref") * F.col("tot_cur") / F.col("tot_ref")
-    p = F.col("n_ref") / F.col("tot_ref")
-    q = F.col("n_cur") / F.col("tot_cur")
+    exp = F.try_divide(F.col("n_ref").cast("double") * F.col("tot_cur"), F.col("tot_ref"))
+    p = F.try_divide(F.col("n_ref"), F.col("tot_ref"))
+    q = F.try_divide(F.col("n_cur"), F.col("tot_cur"))
     m = (p + q) / 2
     kl = (F.when(p > 0, p * F.log(p / m)).otherwise(0.0) + F.when(q > 0, q * F.log(q / m)).otherwise(0.0))
     is_top = F.col("value") == F.col("_top.value")
@@ -68,17 +68,19 @@ def _categorical(counts: DataFrame) -> DataFrame:
 
 def _numeric(counts: DataFrame) -> DataFrame:
     """Per column: totals, KS statistic, Wasserstein-1 distance, reference std."""
-    tot = counts.groupBy("column").agg(F.sum("n_ref").alias("tot_ref"), F.sum("n_cur").alias("tot_cur"))
+    mean = F.try_divide(F.sum(F.col("n_ref") * F.col("value").cast("double")), F.sum("n_ref"))
+    tot = counts.groupBy("column").agg(F.sum("n_ref").alias("tot_ref"), F.sum("n_cur").alias("tot_cur"),
+                                       mean.alias("ref_mean"))
     cum = running_totals(counts.withColumn("v", F.col("value").cast("double")), ["column"], ["v"],
                          ["n_ref", "n_cur"], with_next=True)
     j = cum.join(tot, "column")
-    gap = F.abs(F.col("cum_n_ref") / F.col("tot_ref") - F.col("cum_n_cur") / F.col("tot_cur"))
+    gap = F.abs(F.try_divide(F.col("cum_n_ref"), F.col("tot_ref"))
+                - F.try_divide(F.col("cum_n_cur"), F.col("tot_cur")))
     return j.groupBy("column").agg(
         F.first("tot_ref").alias("tot_ref"), F.first("tot_cur").alias("tot_cur"),
         F.max(gap).alias("ks"),
         F.sum(F.when(F.col("next_value").isNotNull(), gap * (F.col("next_value") - F.col("v")))).alias("w1"),
-        (F.sum(F.col("n_ref") * F.col("v") * F.col("v")) / F.sum("n_ref")
-         - F.pow(F.sum(F.col("n_ref") * F.col("v")) / F.sum("n_ref"), 2)).alias("ref_var"))
+        F.try_divide(F.sum(F.col("n_ref") * F.pow(F.col("v") - F.col("ref_mean"), 2)), F.sum("n_ref")).alias("ref_var"))
 
 
 def _num(x) -> float:
@@ -128,7 +130,8 @@ def _decide(kind: pd.Series, n_ref: pd.Series, n_cur: pd.Series, k: pd.Series, c
                 stat = None
                 if nr > 0 and nc > 0:
                     std = math.sqrt(max(_num(ref_var.iloc[i]), 0.0))
-                    stat = _num(w1.iloc[i]) / max(std, 0.001)
+                    moved = _num(w1.iloc[i])
+                    stat = moved / std if std else math.inf if moved else 0.0
                 flag = stat is not None and stat >= DISTANCE_THRESHOLD
         if stat is not None and isinstance(stat, float) and math.isnan(stat):
             stat = None

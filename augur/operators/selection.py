@@ -51,7 +51,8 @@ def f_regression(df: DataFrame, features: Sequence[str], label: str, k: int = 20
         F.count(F.lit(1)).alias("n"), F.covar_pop("value", F.col("label").cast("double")).alias("c"),
         F.var_pop("value").alias("vx"), F.var_pop(F.col("label").cast("double")).alias("vy"))
     r2 = F.col("c") * F.col("c") / (F.col("vx") * F.col("vy"))
-    score = F.when((F.col("vx") > 0) & (F.col("vy") > 0), r2 / (1 - r2) * (F.col("n") - 2))
+    score = F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.when(r2 >= 1, F.lit(float("inf")))
+                   .otherwise(r2 / (1 - r2) * (F.col("n") - 2)))
     scores = _all_features(df, features).join(stats.select("feature", score.alias("score")), "feature", "left")
     return _select(scores, k)
 
@@ -115,7 +116,7 @@ def mutual_info_binned(df: DataFrame, features: Sequence[str], label: str, k: in
     py = joint.groupBy("feature", "label").agg(F.sum("nby").alias("ny"))
     terms = joint.join(pb, ["feature", "bin"]).join(py, ["feature", "label"])
     mi = terms.groupBy("feature").agg(F.sum(
-        F.col("nby") / F.col("n") * F.log(F.col("nby") * F.col("n") / (F.col("nb") * F.col("ny")))
+        F.col("nby") / F.col("n") * F.log(F.col("nby") / F.col("nb") * (F.col("n") / F.col("ny")))
     ).alias("score"))
     scores = _all_features(df, features).join(mi, "feature", "left")
     return _select(scores, k)

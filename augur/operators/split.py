@@ -50,8 +50,9 @@ def largest_remainder(sizes: DataFrame, total, order_col: str = "_order") -> Dat
     """
     allw = Window.partitionBy(F.lit(0))
     s = sizes.withColumn("_all", F.sum("_n").over(allw)).withColumn("_T", total.cast("long"))
-    s = s.withColumn("_base", F.floor(F.col("_n") * F.col("_T") / F.col("_all")).cast("long"))
-    s = s.withColumn("_rem", (F.col("_n") * F.col("_T")) % F.col("_all"))
+    share = "cast(_n as decimal(19,0)) * cast(_T as decimal(19,0))"  # two large counts overflow a long
+    s = s.withColumn("_base", F.expr(f"{share} div _all").cast("long"))
+    s = s.withColumn("_rem", F.expr(f"{share} % _all"))
     s = s.withColumn("_deficit", F.col("_T") - F.sum("_base").over(allw))
     order = Window.partitionBy(F.lit(0)).orderBy(F.col("_rem").desc(), F.col(order_col).asc_nulls_last())
     s = s.withColumn("_pos", F.row_number().over(order))

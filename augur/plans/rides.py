@@ -35,8 +35,8 @@ def curate_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(curated, quarantine): exact copies counted once, bad readings set
     aside with a reason, and per (station, hour) the latest arrival kept
     (ties to the larger reading_id)."""
-    df = distinct_rows(raw).withColumn("_reason", quarantine_reason())
-    quarantine = df.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    df = raw.withColumn("_reason", quarantine_reason())
+    quarantine = distinct_rows(df.filter(F.col("_reason").isNotNull())).withColumnRenamed("_reason", "reason")
     good = df.filter(F.col("_reason").isNull()).drop("_reason").withColumn("ts", hour_start())
     latest = latest_per_key(good.drop("dteday", "hr"), ["station_id", "ts"], ["loaded_at", "reading_id"])
     return latest.select(*CURATED), quarantine
