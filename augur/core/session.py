@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -56,6 +57,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a step's rows to a new folder in the checkpoint folder and read them back,
+    so that later steps, and retries after a lost executor, start from the files."""
+    path = os.path.join(work_dir(df.sparkSession, name), uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED_KEY = "augur.library.shipped"
 
 
