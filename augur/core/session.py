@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 import zipfile
 
@@ -57,6 +58,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
+def new_version(spark: SparkSession, name: str) -> str:
+    """A path below ``work_dir(spark, name)`` that no run has used; later ones sort last."""
+    return os.path.join(work_dir(spark, name), f"{time.time_ns():020d}")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a step's rows to a new folder in the checkpoint folder and read them back,
     so that later steps, and retries after a lost executor, start from the files."""

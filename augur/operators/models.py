@@ -37,19 +37,15 @@ def assemble(df: DataFrame, names: Sequence[str], label: str | None = None,
     return vec.transform(df.select(*cols)).drop(*renamed)
 
 
-def training_rows(df: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
-    """Cache rows for an iterative fit, in partitions of about
-    ``rows_per_partition`` rows each.
+def training_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Cache rows for an iterative fit, in ``partitions`` parts (one per core if not given).
 
-    Tree and boosting fits run several jobs per level or round; each job
-    costs one task per partition, so tiny partitions waste scheduling while
-    huge ones lose parallelism. One count sizes the partitioning.
+    MLlib draws bootstrap samples part by part, so rows are dealt out and ordered by a hash of their
+    values: a fitted forest then doesn't depend on how the table was stored.
     """
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    sized = df.coalesce(parts) if parts < current else df.repartition(parts) if parts > current else df
-    return sized.persist(StorageLevel.MEMORY_AND_DISK)
+    values = F.xxhash64(*[col(c) for c in df.columns])
+    parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parts, values).sortWithinPartitions(values).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def class_probability(column: str = "probability", cls: int = 1) -> Column:

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from augur.core.frames import ratio_columns
-from augur.core.session import work_dir
-from augur.operators import encode, logistic, metrics, models, selection, split
+from augur.core.session import new_version, stored
+from augur.operators import encode, isolation, logistic, metrics, models, selection, split
 from augur.plans.firms import KEY, LABEL, complete_reports, firm_stratified_holdout
 from augur.sources.tables import read_table
 
@@ -131,7 +131,7 @@ def firm_regularized_boosting(spark: SparkSession, folder: str) -> DataFrame:
     beside the checkpoint folder as ``firm_boosting_history``."""
     _, scored, history = fit_boosting(spark, folder)
     spark.createDataFrame(list(enumerate(history, start=1)), "round int, valid_log_loss double") \
-        .write.mode("overwrite").parquet(work_dir(spark, "firm_boosting_history"))
+        .write.parquet(new_version(spark, "firm_boosting_history"))
     return models.binary_predictions(scored, KEY, LABEL, BOOST_THRESHOLD)
 
 
@@ -260,7 +260,7 @@ def ratio_model_importance_select(spark: SparkSession, folder: str, k: int = 15)
     chosen = [r["feature"] for r in table.filter(F.col("rank") <= k).orderBy("rank").collect()]
     data.unpersist()
     rows = models.training_rows(models.assemble(df, chosen, LABEL))
-    _booster(LIGHT_BOOSTING).fit(rows).write().overwrite().save(work_dir(spark, "ratio_importance_model"))
+    _booster(LIGHT_BOOSTING).fit(rows).save(new_version(spark, "ratio_importance_model"))
     rows.unpersist()
     return table.withColumn("selected", F.col("rank") <= k)
 
@@ -283,3 +283,21 @@ def bankruptcy_feature_consensus(spark: SparkSession, folder: str, k: int = 20)
     return votes.withColumn("votes", count.cast("int")).filter(F.col("votes") > 0).select(
         "feature", "in_rfe", "in_f", "in_chi2", "votes", (F.col("votes") >= 2).alias("in_majority"),
         (F.col("votes") == 3).alias("in_all"))
+
+
+# ---------------------------------------------------------------- anomalies
+
+def bankruptcy_isolation_screen(spark: SparkSession, folder: str, flagged_share: float = 0.032) -> DataFrame:
+    """Anomaly scores of the test reports by an isolation forest of healthy training reports.
+
+    Reports above the score that ``flagged_share`` of the healthy training reports exceed are
+    flagged. That score comes from a quantile sketch, off by at most a millionth of the rows.
+    """
+    df, names = model_rows(spark, folder)
+    rows = df.join(firm_stratified_holdout(spark, folder, SEED), KEY)
+    healthy = (F.col("split") == "train") & (F.col(LABEL) == 0)
+    forest = isolation.fit(rows.where(healthy), KEY, names, trees=200, sample=256, seed=SEED)
+    scored = stored(rows.select(KEY, forest.score().alias("score"), LABEL, "split"), "isolation_scores")
+    limit = scored.where(healthy).agg(F.percentile_approx("score", 1 - flagged_share, 1_000_000).alias("limit"))
+    return scored.where("split = 'test'").crossJoin(F.broadcast(limit)).select(
+        KEY, "score", (F.col("score") > F.col("limit")).cast("int").alias("flagged"), F.col(LABEL).cast("int"))

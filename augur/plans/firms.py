@@ -7,10 +7,13 @@ Parquet tables, and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from augur.core.frames import col, distinct_rows, finite, ratio_columns, unpivot
+from augur.core.moments import moments
+from augur.core.session import new_version, stored
 from augur.functions.rules import BANKRUPTCY_SCREEN, rule_tree
 from augur.operators import metrics, profile, selection, split
 from augur.sources.tables import read_table, write_table
@@ -56,8 +59,8 @@ def validate_reports(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def firm_report_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean training rows: one per report_id, every column as stored."""
+def clean_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports that pass validation: one per report_id, every column as stored."""
     return validate_reports(read_table(spark, folder, "firm_reports"))[0]
 
 
@@ -68,6 +71,13 @@ def write_firm_report_intake(spark: SparkSession, folder: str, out_dir: str) ->
     write_table(quarantine, f"{out_dir}/quarantine")
 
 
+def firm_report_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean and the quarantined reports to a new folder; return the clean ones."""
+    out = new_version(spark, "firm_reports")
+    write_firm_report_intake(spark, folder, out)
+    return spark.read.parquet(f"{out}/clean")
+
+
 # ---------------------------------------------------------------- profiling
 
 def firm_class_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,15 +217,45 @@ def firm_stratified_holdout(spark: SparkSession, folder: str, seed: int = 42) ->
 
 
 def firm_stratified_folds(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    """Five class-stratified folds of the reports."""
-    df = reports(spark, folder).select(KEY, LABEL)
-    return split.stratified_folds(df, KEY, LABEL, 5, seed).select(KEY, "fold")
-
-
-def firm_fold_counts(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    """Rows of each class inside and outside each of the five folds."""
+    """Five class-stratified folds of the reports. The rows of each class inside and outside each
+    fold are written beside the checkpoint folder as ``firm_fold_counts``."""
     df = reports(spark, folder).select(KEY, LABEL)
-    return split.fold_counts(split.stratified_folds(df, KEY, LABEL, 5, seed), LABEL, 5)
+    folds = stored(split.stratified_folds(df, KEY, LABEL, 5, seed).select(KEY, LABEL, "fold"), "firm_folds")
+    write_table(split.fold_counts(folds, LABEL, 5), new_version(spark, "firm_fold_counts"))
+    return folds.select(KEY, "fold")
+
+
+# ---------------------------------------------------------------- components
+
+def principal_components(cov: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest leading components of standardized features that hold ``share`` of the variance:
+    their loadings, one row each with the largest positive, and their shares."""
+    sd = np.sqrt(np.diag(cov))
+    values, vectors = np.linalg.eigh(cov / np.outer(sd, sd))
+    shares, loadings = values[::-1] / values.sum(), vectors.T[::-1]
+    kept = int(np.searchsorted(np.cumsum(shares), share - 1e-12)) + 1
+    largest = np.abs(loadings).round(12).argmax(axis=1)
+    signs = np.sign(loadings[np.arange(len(loadings)), largest])
+    return (loadings * signs[:, None])[:kept], shares[:kept]
+
+
+def firm_ratio_components(spark: SparkSession, folder: str, share: float = 0.95) -> DataFrame:
+    """Principal components that hold 95% of the variance of the standardized ratios, with each
+    ratio's loading. Every report's component scores are written as ``firm_component_scores``."""
+    df = clean_reports(spark, folder)
+    names = sorted(selection.non_constant(df, ratio_columns(df)))
+    m = moments(df, names)[()]
+    loadings, shares = principal_components(m.cov, share)
+    z = F.array(*[(col(c) - float(mean)) / float(sd) for c, mean, sd in zip(names, m.mean, np.sqrt(np.diag(m.cov)))])
+    weights = F.array(*[F.array(*[F.lit(float(w)) for w in row]) for row in loadings])
+    scores = F.transform(weights, lambda w: F.aggregate(
+        F.zip_with("_z", w, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x))
+    write_table(df.select(KEY, z.alias("_z")).select(KEY, scores.alias("scores")),
+                new_version(spark, "firm_component_scores"))
+    rows = [(i + 1, name, float(w), float(shares[i]), float(shares[:i + 1].sum()))
+            for i, row in enumerate(loadings) for name, w in zip(names, row)]
+    return spark.createDataFrame(
+        rows, "component int, feature string, loading double, variance_share double, cumulative_share double")
 
 
 # ---------------------------------------------------------------- reference SQL

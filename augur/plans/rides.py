@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from augur.core.frames import distinct_rows
+from augur.core.session import new_version
 from augur.operators import drift, metrics, split
 from augur.operators.encode import latest_per_key
 from augur.sources.tables import read_table, write_table
@@ -42,7 +43,7 @@ def curate_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return latest.select(*CURATED), quarantine
 
 
-def ride_hours_intake(spark: SparkSession, folder: str) -> DataFrame:
+def curated_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Curated hourly table: one reading per station and hour."""
     return curate_readings(read_table(spark, folder, "ride_hours"))[0]
 
@@ -54,21 +55,28 @@ def write_ride_hours_intake(spark: SparkSession, folder: str, out_dir: str) -> N
     write_table(quarantine, f"{out_dir}/quarantine")
 
 
+def ride_hours_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the curated and the quarantined readings to a new folder; return the curated ones."""
+    out = new_version(spark, "ride_hours")
+    write_ride_hours_intake(spark, folder, out)
+    return spark.read.parquet(f"{out}/curated")
+
+
 def model_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Curated rows with the hour of day restored from ``ts`` and every model
     feature present."""
-    return ride_hours_intake(spark, folder).withColumn("hr", F.hour("ts")).dropna(subset=FEATURES)
+    return curated_hours(spark, folder).withColumn("hr", F.hour("ts")).dropna(subset=FEATURES)
 
 
 def ride_time_split(spark: SparkSession, folder: str) -> DataFrame:
     """Per station, the first 80% of hours (in time order) train, the rest test."""
-    cur = ride_hours_intake(spark, folder).select("station_id", "ts", "cnt")
+    cur = curated_hours(spark, folder).select("station_id", "ts", "cnt")
     return split.time_split(cur, ["station_id"], "ts", 0.8).select("station_id", "ts", "cnt", "split")
 
 
 def ride_shuffle_splits(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Fifty independent 80/20 splits of the curated hourly rows."""
-    cur = ride_hours_intake(spark, folder).select("station_id", "ts")
+    cur = curated_hours(spark, folder).select("station_id", "ts")
     return split.shuffle_splits(cur, ["station_id", "ts"], n_splits=50, test_size=0.2, seed=seed)
 
 
@@ -78,7 +86,7 @@ def ride_naive_forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
     The forecast is an equi-join on (station, ts - 168 h), so it shuffles by
     station and hour rather than sorting whole station series.
     """
-    cur = ride_hours_intake(spark, folder).select("station_id", "ts", "cnt")
+    cur = curated_hours(spark, folder).select("station_id", "ts", "cnt")
     prev = cur.select("station_id", (F.col("ts") + F.expr("INTERVAL 168 HOURS")).alias("ts"),
                       F.col("cnt").alias("forecast"))
     pairs = cur.join(prev, ["station_id", "ts"]).withColumn("cnt", F.col("cnt").cast("double"))
@@ -91,7 +99,7 @@ def ride_naive_forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def ride_intercept_gradient(spark: SparkSession, folder: str) -> DataFrame:
     """Squared-error gradient and SSE in the intercept of ``atemp ≈ b + 0.64 temp``
     at candidate intercepts; one aggregate of five sufficient sums."""
-    rows = ride_hours_intake(spark, folder).dropna(subset=["temp", "atemp"])
+    rows = curated_hours(spark, folder).dropna(subset=["temp", "atemp"])
     slope = 0.64
     resid0 = F.col("atemp") - F.lit(slope) * F.col("temp")
     s = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(resid0).alias("s1"), F.sum(resid0 * resid0).alias("s2"))
@@ -114,6 +122,6 @@ def with_period(df: DataFrame) -> DataFrame:
 
 def ride_reference_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Drift of ride features and counts after the first four weeks."""
-    cur = with_period(ride_hours_intake(spark, folder))
+    cur = with_period(curated_hours(spark, folder))
     hr_cols = cur.withColumn("hr", F.hour("ts"))
     return drift.drift_report(hr_cols, "period", DRIFT_NUMERIC, DRIFT_CATEGORICAL)

@@ -37,7 +37,7 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, sep: str = ","
     return reader.csv(path)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "error",
                 partition_by: list[str] | None = None) -> None:
     """Write results as Parquet, CSV (with header) or JSON lines."""
     writer = df.write.mode(mode)
