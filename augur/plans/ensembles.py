@@ -22,7 +22,7 @@ def segment_rows(spark: SparkSession, folder: str, fitted: list[str]) -> DataFra
     """Complete members as ``(member_id, split, label, features)``.
 
     Features are standardized by the statistics of the splits in ``fitted``; labels count the
-    segments from 0.
+    segments from 0. The rows are written once, as many fits and the final scoring read them.
     """
     wide, names = model_frame(spark, folder)
     rows = wide.join(member_three_way_split(spark, folder, SEED), KEY)
@@ -31,7 +31,7 @@ def segment_rows(spark: SparkSession, folder: str, fitted: list[str]) -> DataFra
     data = models.assemble(scaled.withColumn("_code", code), [f"z_{n}" for n in names], "_code", keep=[KEY, "split"])
     # Fits then agree on the number of classes even if their rows lack one.
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(SEGMENTS)}}
-    return data.withColumn("label", F.col("label").alias("label", metadata=classes))
+    return stored(data.withColumn("label", F.col("label").alias("label", metadata=classes)), "segment_rows")
 
 
 def segment_name(code) -> F.Column:
