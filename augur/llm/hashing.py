@@ -53,7 +53,7 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Block:
-    """Words of one stretch of bytes: lower-cased bytes, word bounds and row of each word."""
+    """Words of one stretch of bytes: folded bytes, word bounds and row of each word."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -75,8 +75,11 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def blocks(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Iterator[Block]:
-    """Words of a text column, block by block; a word never spans two blocks or rows."""
+def blocks(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, fold: np.ndarray = LOWER) -> Iterator[Block]:
+    """Words of a text column, block by block; a word never spans two blocks or rows.
+
+    ``fold`` says which bytes count as the same.
+    """
     data, offsets = buffers(texts)
     breaks = np.unique(offsets)
     powers = inverse = np.zeros(0, np.uint64)
@@ -97,7 +100,7 @@ def blocks(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Iterator[Bloc
         first[cuts] = inside[cuts]
         last[cuts - 1] = inside[cuts - 1]
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-        low = LOWER[part]
+        low = fold[part]
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[low] * powers[:len(part)], out=sums[1:])
         yield Block(low, starts, ends, np.searchsorted(offsets, starts + a, side="right") - 1, sums, inverse)

@@ -110,12 +110,68 @@ def test_exchange_finds_alternating_classes():
     assert len(set(label[:5])) == len(set(label[5:10])) == 1 and len(set(label)) == 3
 
 
-def test_kneser_ney_probabilities_sum_to_one(spark):
-    rng = np.random.default_rng(3)
-    codes, n = np.unique(rng.zipf(1.3, 20_000) % 5000, return_counts=True)
-    table = quality._table(quality.kneser_ney(
-        spark.createDataFrame([(int(c), int(k)) for c, k in zip(codes, n)], "code long, n long")))
-    assert np.exp2(table).reshape(-1, quality.SYMBOLS).sum(1) == pytest.approx(1, abs=1e-3)
+def plain_kneser_ney(texts):
+    """Probability of a word after two others, and all words, from plain dictionaries."""
+    levels = [Counter(), None, None]
+    for text in texts:
+        x = ["<", "<", *text, ">"]
+        levels[0].update(zip(x, x[1:], x[2:]))
+    for k in (1, 2):
+        levels[k] = Counter(w[1:] for w in levels[k - 1])
+    size, tables = len(levels[2]) + 1, []
+    for level in levels:
+        one, two, three, four = (max(sum(n == i for n in level.values()), 1) for i in (1, 2, 3, 4))
+        y = one / (one + 2 * two)
+        cuts = [min(max(i - (i + 1) * y * b / a, 0.05), i - 0.05) for i, a, b in ((1, one, two), (2, two, three), (3, three, four))]
+        total, left = Counter(), Counter()
+        for w, n in level.items():
+            total[w[:-1]] += n
+            left[w[:-1]] += cuts[min(n, 3) - 1]
+        tables.append((level, cuts, total, left))
+
+    def p(*words):
+        if not words:
+            return 1 / size
+        level, cuts, total, left = tables[3 - len(words)]
+        n, context = level[words], words[:-1]
+        if not total[context]:
+            return p(*words[1:])
+        return ((n - cuts[min(n, 3) - 1] if n else 0) + left[context] * p(*words[1:])) / total[context]
+
+    return p, [w for w, in levels[2]]
+
+
+@pytest.mark.parametrize("frequent", [1 << 19, 20])
+def test_word_sequences_have_kneser_ney_probabilities(spark, monkeypatch, frequent):
+    monkeypatch.setattr(quality, "FREQUENT", frequent)
+    texts = [prose(i, 60) for i in range(30)]
+    p, known = plain_kneser_ney([re.findall(r"\w+|[^\w ]", t) for t in texts])
+    for context in [("<", "<"), ("the", "of"), ("of", "nowhere"), ("nowhere", "river")]:
+        assert sum(p(*context, w) for w in [*known, "nowhere"]) == pytest.approx(1)
+    new = texts[:3] + [prose(77, 50), "nowhere the river, nowhere the river", "the the the the", "", None]
+    df = spark.createDataFrame(list(enumerate(new)), "doc long, text string").withColumn("lang", F.lit("en"))
+    counts = quality.count_sequences(spark.createDataFrame([(t,) for t in texts], "text string"))
+    got = {r.doc: r for r in quality.score_texts(df, *quality.kneser_ney(counts)).collect()}
+    for i, text in enumerate(new):
+        own = re.findall(r"\w+|[^\w ]", text or "")
+        x = ["<", "<", *own, ">"] if own else []
+        assert got[i].words == max(len(x) - 2, 0)
+        assert got[i].bits == pytest.approx(sum(math.log2(p(*w)) for w in zip(x, x[1:], x[2:])))
+
+
+def test_words_and_marks():
+    texts = ["Don't stop... \n42 cats", None, "日本語 wort", "x" * 70]
+    words, rows = quality._words(pa.array(texts))
+    assert np.bincount(rows).tolist() == [10, 0, 4, 3]
+    assert words[4] == words[5] and words[7] not in words[8:] and len(set(words[:10].tolist())) == 8
+
+
+def test_repeated_words_are_rejected(spark):
+    rows = [(i, prose(i, 120), "en", 0) for i in range(150)]
+    rows += [(500, "Winter " * 200, "en", 0), (501, "the " * 200, "en", 0)]  # junk made up for this test
+    df = spark.createDataFrame(rows, COLUMNS)
+    got = {r.doc_id: r.accepted for r in quality.judge_documents(df, df.where("doc_id < 120")).collect()}
+    assert not got[500] and not got[501] and sum(got[i] for i in range(150)) >= 145
 
 
 def test_quality_keeps_prose_and_rejects_noise(spark):
