@@ -9,6 +9,8 @@ linked across documents, but only the key leads back.
 
 from __future__ import annotations
 
+from calendar import monthrange
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +22,23 @@ ROUNDS = 8
 CHUNK = {"0-9": 18, "a-z": 12, "A-Z": 12}
 #: Days from 1900-01-01 to 2099-12-31 are 17 * 4297.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (17, 4297)
+#: Days of a common year that only month-day order can mean, as 12/31.
+LATE_DAYS = [f"{m:02}-{d:02}" for m in range(1, 13) for d in range(13, monthrange(2001, m)[1] + 1)]
 
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+WRITTEN_DATE = r"(?<![\d./-])(?:{})(?![\d-]|[./]\d)".format("|".join(
+    rf"[0-3]?\d{mark}[0-3]?\d{mark}(?:19|20)\d\d" for mark in (r"\.", "/", "-")))
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
-CARD = r"(?<!\d)(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?!\d)"
+CARD = r"(?<!\d)(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\d)"
 PHONE = r"(?<![\d(+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+#: A country code and 8 to 15 digits in all, however they are grouped.
+WORLD_PHONE = r"(?<![\d(+])\+[1-9](?:[ ./()-]{0,2}\d){7,14}(?!\d)"
 IDENTITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
-SECRET = r"""(?<=(?:password|passwd|secret|token|api_key) {0,2}[=:] {0,2}["']?)[A-Za-z0-9_+/.-]{8,}"""
-ANY = "|".join([DATE, ADDRESS, MAIL, CARD, PHONE, IDENTITY, ACCESS_KEY, SECRET])
+SECRET = r"""(?<=(?i:password|passwd|secret|token|api_key) {0,2}[=:] {0,2}["']?)[A-Za-z0-9_+/.-]{8,}"""
+ANY = "|".join([DATE, WRITTEN_DATE, ADDRESS, MAIL, CARD, PHONE, WORLD_PHONE, IDENTITY, ACCESS_KEY, SECRET])
 
 
 def feistel(value: Column, halves: tuple[Column | int, Column | int], key: str, tweak: Column | str) -> Column:
@@ -135,6 +143,39 @@ def _date(text: Column, key: str) -> Column:
     return F.when(day.isNull(), text).otherwise(new)
 
 
+def _written_date(text: Column, key: str) -> Column:
+    """Another date in the same order and layout; impossible dates stay.
+
+    The day comes first where that gives a date, else the month. Each order has its own permutation, so
+    two dates never get the same pseudonym.
+    """
+    mark, parts = F.regexp_extract(text, "[./-]", 0), F.split(text, "[./-]")
+    first, second, year = F.lpad(parts[0], 2, "0"), F.lpad(parts[1], 2, "0"), parts[2]
+    short = text.rlike(r"^\d[./-]|[./-]\d[./-]")
+
+    def day_first(new: Column) -> Column:
+        return join(F.substring(new, 9, 2), F.substring(new, 6, 2), F.substring(new, 1, 4))
+
+    def join(one: Column, two: Column, year: Column) -> Column:
+        one, two = (F.when(short, F.regexp_replace(x, "^0", "")).otherwise(x) for x in (one, two))
+        return F.concat(one, mark, two, mark, year)
+
+    def month_first(number: Column) -> Column:
+        day = F.element_at(late, (F.floor(number / 200) + 1).cast("int"))
+        return join(F.substring(day, 1, 2), F.substring(day, 4, 2), (number % 200 + 1900).cast("string"))
+
+    late = F.array(*[F.lit(d) for d in LATE_DAYS])
+    place = F.array_position(late, F.concat(first, F.lit("-"), second)).cast("long")
+    iso = F.concat_ws("-", year, second, first)
+    leap = (first == "02") & (second == "29") & F.try_to_timestamp(
+        F.concat_ws("-", year, first, second), F.lit("yyyy-MM-dd")).isNotNull()
+    leap_year = feistel(F.floor((year.cast("long") - 1904) / 4), (7, 7), key, "leap year") * 4 + 1904
+    return (F.when(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")).isNotNull(), let(_date(iso, key), day_first))
+            .when(place > 0, let(feistel((place - 1) * 200 + year.cast("long") - 1900, (len(LATE_DAYS), 200), key,
+                                         "month first"), month_first))
+            .when(leap, join(first, second, leap_year.cast("string"))).otherwise(text))
+
+
 def _address(text: Column, key: str) -> Column:
     """Another IPv4 address."""
     number = F.aggregate(F.split(text, r"\."), F.lit(0).cast("long"), lambda v, p: v * 256 + p.cast("long"))
@@ -150,10 +191,11 @@ def pseudonym(value: Column, key: str) -> Column:
     name = F.substring_index(value, "@", 1)
     country = F.regexp_extract(value, r"^\+\d{1,3}[ .-]?", 0)
     return (F.when(whole(DATE), _date(value, key))
+            .when(whole(WRITTEN_DATE), _written_date(value, key))
             .when(whole(ADDRESS), _address(value, key))
             .when(whole(MAIL), F.concat(keep_layout(name, key, "mail"), F.lit("@"), F.substring_index(value, "@", -1)))
             .when(whole(CARD), _card(value, key))
-            .when(whole(PHONE), F.concat(country, keep_layout(
+            .when(whole(PHONE) | whole(WORLD_PHONE), F.concat(country, keep_layout(
                 F.substring(value, F.length(country) + 1, F.length(value)), key, "phone")))
             .when(whole(ACCESS_KEY), F.concat(F.lit("AKIA"), keep_layout(F.substring(value, 5, 16), key, "access")))
             .otherwise(keep_layout(value, key, "number")))
