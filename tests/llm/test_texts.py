@@ -184,6 +184,18 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert sum(got[i] for i in range(150)) >= 145
 
 
+def test_rare_languages_have_their_own_threshold(spark):
+    # Made up: every text of the rare language has mostly words of its own.
+    rows = [(i, prose(i, 120), "en", 0) for i in range(160)]
+    rows += [(500 + i, " ".join(f"{w[::-1]}{chr(97 + i)}{chr(97 + j % 26)}" for j, w in enumerate(prose(i, 120).split())), "xx", 0)
+             for i in range(12)]
+    df = spark.createDataFrame(rows, COLUMNS)
+    got = quality.judge_documents(df, df.where("doc_id < 120 or doc_id between 500 and 505")).collect()
+    assert sum(r.accepted for r in got if r.lang == "xx") >= 10
+    assert sum(r.accepted for r in got if r.lang == "en") >= 150
+    assert len({r.threshold for r in got}) == 2
+
+
 def test_toxic_sentences_are_located(spark):
     # "grumbold" stands for an insult; it is made up for this test.
     rows = [(i, prose(i, 60) + (" You grumbolds all. " if i % 4 == 0 else " You friends all. ") + prose(i + 900, 40),
