@@ -61,7 +61,8 @@ class Pieces(dict):
                 self.bytes.append(piece.replace(SPACE, " ").encode())
                 if not sp.is_unused(i):
                     self.ids[piece], self.scores[piece] = i, sp.get_score(i)
-                    self.automaton.add_word(piece, piece)
+                    if len(piece) > 1:
+                        self.automaton.add_word(piece[::-1], piece)
         self.automaton.make_automaton()
         self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 1, -1) if piece[:n] in self.ids), piece[0])
                         for piece in self.ids if len(piece) > 1}
@@ -145,27 +146,28 @@ class Pieces(dict):
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text by backtracking; characters outside the vocabulary stand alone."""
-        longest = [*text, ""]
-        for end, piece in self.automaton.iter(text):
-            start = end - len(piece) + 1
-            if len(piece) > len(longest[start]):
-                longest[start] = piece
+        backwards, seen = text[::-1], -1
+        longest = ["", *backwards]  # by the number of characters from there to the end
+        for end, piece in self.automaton.iter(backwards):  # of matches at one place, the longest is first
+            if end != seen:
+                longest[end + 1], seen = piece, end
         compatible, shorter, dead = self.compatible, self.shorter, bytearray(len(text) // 8 + 1)
-        found, last, at, end, piece = [], "", 0, 0, longest[0]
-        while at < len(text):
+        found, last, left, end = [], "", len(text), 0
+        piece = longest[left]
+        while left:
             while piece:
                 if compatible(last, piece):
-                    end = at + len(piece)
+                    end = left - len(piece)
                     if not dead[end >> 3] >> (end & 7) & 1:
                         break
                 piece = shorter.get(piece)
             if piece:
                 found.append(piece)
-                last, at, piece = piece, end, longest[end]
+                last, left, piece = piece, end, longest[end]
             else:
-                dead[at >> 3] |= 1 << (at & 7)
+                dead[left >> 3] |= 1 << (left & 7)
                 piece = found.pop()
-                last, at = found[-1] if found else "", at - len(piece)
+                last, left = found[-1] if found else "", left + len(piece)
         return found
 
     def __missing__(self, word: str) -> bytes:
