@@ -1,5 +1,5 @@
 """Spark ML estimators as the library uses them: feature vectors, class-1
-probabilities, tree leaf rules, importances and per-round losses.
+probabilities, tree leaf rules and importances.
 
 Every fit here is an MLlib estimator, so the rows stay on the executors:
 trees and forests aggregate split histograms per node group, boosting adds
@@ -130,13 +130,3 @@ def importance_table(spark: SparkSession, weights, names: Sequence[str],
     rows.sort(key=lambda r: (-r[1], r[0]))
     return spark.createDataFrame([(n, v, i + 1) for i, (n, v) in enumerate(rows)],
                                  f"feature string, {value} double, rank int")
-
-
-def boosting_log_loss(model, rows: DataFrame) -> list[float]:
-    """Mean log loss on ``rows`` after each boosting round.
-
-    MLlib's logistic boosting loss is ``2 log(1 + exp(-2yF))`` with
-    ``p = 1 / (1 + exp(-2F))``, i.e. twice the log loss of ``p``; one pass
-    over ``rows`` evaluates every round.
-    """
-    return [v / 2.0 for v in model.evaluateEachIteration(rows)]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from augur.core.frames import ratio_columns
 from augur.core.session import new_version, stored
-from augur.operators import encode, isolation, logistic, metrics, models, selection, split
+from augur.operators import attribution, boosting, encode, isolation, logistic, metrics, models, selection, split
 from augur.plans.firms import KEY, LABEL, complete_reports, firm_stratified_holdout
 from augur.sources.tables import read_table
 
@@ -30,10 +30,11 @@ BOOST_THRESHOLD = 0.6876
 FOREST = dict(numTrees=1075, impurity="entropy", maxDepth=20, featureSubsetStrategy="0.9226",
               subsamplingRate=0.8385, bootstrap=True, minInstancesPerNode=16)
 
-# Tuned boosting: 439 rounds, depth 7, learning rate 0.0481, 95.2% of rows
-# and 51.3% of features per tree.
-BOOSTING = dict(maxIter=439, maxDepth=7, stepSize=0.0481, subsamplingRate=0.952,
-                featureSubsetStrategy="0.513")
+# Tuned boosting: 439 rounds, depth 7, learning rate 0.0481, 95.2% of rows and 51.3% of
+# features per tree, L1 1.89e-5 and L2 2.449 on leaves, splits that gain 0.219 at least,
+# and a Hessian sum of 1 in each child.
+PENALISED_BOOSTING = boosting.Settings(trees=439, depth=7, rate=0.0481, rows=0.952, columns=0.513, l1=1.89e-5,
+                                       l2=2.449, child_weight=1.0, gain=0.219, seed=SEED)
 
 # A lighter booster for threshold search and importance ranking, where no
 # tuned setting is given: 100 rounds of depth 4 at learning rate 0.1.
@@ -110,35 +111,53 @@ def firm_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- boosting
 
-def _booster(params: dict | None = None) -> GBTClassifier:
-    return GBTClassifier(lossType="logistic", seed=SEED, **(BOOSTING if params is None else params))
+def _booster(params: dict) -> GBTClassifier:
+    return GBTClassifier(lossType="logistic", seed=SEED, **params)
 
 
-def fit_boosting(spark: SparkSession, folder: str) -> tuple[object, DataFrame, list[float]]:
-    """Tuned boosted trees on the holdout's train rows of the xgb feature
-    list: ``(model, scored test rows, test log loss after each round)``."""
+def fit_boosting(spark: SparkSession, folder: str) -> tuple[boosting.Model, DataFrame]:
+    """Tuned second-order boosted trees on the holdout's train rows and the xgb feature list:
+    ``(model, test rows)``. The test log loss after each round is in the model's history."""
     names = feature_list(spark, folder, "xgb_features")
-    train, test = holdout_sets(spark, folder, names)
-    rows = models.training_rows(train)
-    model = _booster().fit(rows)
-    rows.unpersist()
-    return model, model.transform(test), models.boosting_log_loss(model, test)
+    df = complete_reports(spark, folder).join(firm_stratified_holdout(spark, folder, SEED), KEY)
+    test = df.where("split = 'test'")
+    return boosting.fit(df.where("split = 'train'"), names, LABEL, KEY, PENALISED_BOOSTING, test), test
 
 
 def firm_regularized_boosting(spark: SparkSession, folder: str) -> DataFrame:
     """Test-report predictions of the tuned boosted trees (class 1 when the
     probability exceeds 0.6876). The per-round validation log loss is written
     beside the checkpoint folder as ``firm_boosting_history``."""
-    _, scored, history = fit_boosting(spark, folder)
-    spark.createDataFrame(list(enumerate(history, start=1)), "round int, valid_log_loss double") \
+    model, test = fit_boosting(spark, folder)
+    spark.createDataFrame(list(enumerate(model.history, start=1)), "round int, valid_log_loss double") \
         .write.parquet(new_version(spark, "firm_boosting_history"))
-    return models.binary_predictions(scored, KEY, LABEL, BOOST_THRESHOLD)
+    return model.score(test, [KEY, LABEL]).withColumn(
+        "predicted", (F.col("probability") > BOOST_THRESHOLD).cast("int"))
 
 
 def firm_boosting_history(spark: SparkSession, folder: str) -> DataFrame:
     """Validation (test-row) log loss of the tuned boosted trees after each round."""
-    _, _, history = fit_boosting(spark, folder)
-    return spark.createDataFrame(list(enumerate(history, start=1)), "round int, valid_log_loss double")
+    model, _ = fit_boosting(spark, folder)
+    return spark.createDataFrame(list(enumerate(model.history, start=1)), "round int, valid_log_loss double")
+
+
+def firm_tree_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """What each ratio adds to the bankruptcy prediction of every test report.
+
+    Interventional Shapley values against 100 train reports, for boosted trees (in log-odds) and a
+    forest (in probability). A report's contributions and the base add up to its prediction.
+    """
+    df, names = model_rows(spark, folder)
+    df = df.join(firm_stratified_holdout(spark, folder, SEED), KEY)
+    train, test = df.where("split = 'train'"), df.where("split = 'test'")
+    background = attribution.background_rows(train, KEY, names)
+    boosted = boosting.fit(train, names, LABEL, KEY, boosting.Settings(trees=100, depth=4, rate=0.1, seed=SEED))
+    rows = models.training_rows(models.assemble(train, names, LABEL))
+    forest = _forest().fit(rows)
+    rows.unpersist()
+    parts = [attribution.attribute(test, KEY, names, boxes, background).withColumn("model", F.lit(name)) for name, boxes in (
+        ("boosting", attribution.boosted_boxes(boosted)), ("forest", attribution.forest_boxes(spark, forest)))]
+    return parts[0].union(parts[1]).select(KEY, "model", "feature", "value", "contribution", "base", "prediction")
 
 
 def _validation_scores(spark: SparkSession, folder: str, names: list[str] | None) -> DataFrame:
