@@ -218,8 +218,8 @@ def fit(train: DataFrame, valid: DataFrame, features: Sequence[str], label: str,
         tested = others.map(lambda b, a=(w, sizes, weights, threshold): _tested(b, *a)).treeReduce(np.add)
         loss = tested[0] / max(tested[1:].sum(), 1)
         best = w if not losses or loss < min(losses) else state.best
-        state = State(w, mean, square, total[-3] / total[-1], best, [
-            *state.history, (total[-2] / total[-1], loss, s.rate_at(epoch), *tested[1:])])
+        entry = tuple(map(float, (total[-2] / total[-1], loss, s.rate_at(epoch), *tested[1:])))
+        state = State(w, mean, square, total[-3] / total[-1], best, [*state.history, entry])
         write_file(spark, os.path.join(folder, f"epoch-{epoch:06d}"), state.to_bytes())
     rows.unpersist()
     others.unpersist()
