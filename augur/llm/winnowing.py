@@ -77,7 +77,8 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     scanned = stored(scanned, "scanned")
 
     all_windows = let(word_codes(F.col("text")), lambda c: F.concat(*[windows(c, n) for n in sizes]))
-    found = (docs.join(scanned.where("found").select("doc"), "doc").select("doc", F.explode(all_windows).alias("w"))
+    marked = broadcast_if_small(scanned.where("found").select("doc"))
+    found = (docs.join(marked, "doc").select("doc", F.explode(all_windows).alias("w"))
              .select("doc", "w.*").join(known, ["hash", "size"]))
     joined = F.aggregate(
         F.array_sort(F.collect_set(F.struct("at", "size"))), F.array().cast("array<struct<start:int,size:int>>"),
