@@ -143,7 +143,7 @@ def index_phrases(words: np.ndarray, first: np.ndarray, longest: int) -> Iterato
 def _field(names: DataFrame) -> np.ndarray:
     """A bit field of fixed size with a bit set for every name."""
     bit = F.col("name").bitwiseAND(FIELD_BITS - 1)
-    rows = names.select(F.shiftright(bit, 6).alias("at"), F.expr(f"shiftleft(1L, cast(name & 63 as int))").alias("bits")) \
+    rows = names.select(F.shiftright(bit, 6).alias("at"), F.expr("shiftleft(1L, cast(name & 63 as int))").alias("bits")) \
         .groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     field = np.zeros(FIELD_BITS // 64, np.uint64)
     field[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
