@@ -23,6 +23,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Tables that a job needs for a while only. ``clear`` deletes those written so far.
+
+    Call it when all that reads them is itself written; a retry after a lost executor would miss them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folders = spark, []
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        """Write a table to a new folder in the shared checkpoint folder and read it back."""
+        path = os.path.join(work_dir(self.spark, "steps"), uuid.uuid4().hex)
+        self.folders.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Delete the folders that this object made."""
+        while self.folders:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folders.pop())
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """``mapInArrow`` with this package importable by the workers."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -78,6 +79,20 @@ def test_near_duplicate_chains_and_sizes_at_the_threshold(spark):
     assert got == brute_components(rows)
 
 
+def test_large_group_of_near_copies(spark):
+    # Copies of one text with a few changed words each; many pairs lie close to either side of the threshold.
+    rng, base, rows = random.Random(3), prose(2, 160).split(" "), []
+    for i in range(120):
+        copy = list(base)
+        for at in rng.sample(range(len(copy)), rng.choice([2, 3, 3, 4, 5])):
+            copy[at] = f"new{i}"
+        rows.append((i, " ".join(copy), "en", 0))
+    got = {r.doc_id: (r.n_shingles, r.component_id)
+           for r in jaccard.similar_documents(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert got == brute_components(rows)
+    assert 1 < len({component for _, component in got.values()}) < 110
+
+
 def test_parity_sketches_bound_the_difference():
     rng = np.random.default_rng(5)
     for n in (3, 60, 700):
@@ -184,6 +199,22 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert sum(got[i] for i in range(150)) >= 145
 
 
+def test_quality_model_learns_from_bounded_text(spark, monkeypatch):
+    rows = [(i, prose(i, 120), "en" if i % 5 else "xx", 0) for i in range(400)]
+    rows += [(900, "".join(chr(33 + (j * j) % 90) for j in range(400)), "en", 0)]  # noise made up for this test
+    df = spark.createDataFrame(rows, COLUMNS)
+    learned, count = [], quality.count_sequences
+
+    def counted(texts):
+        learned.append(texts.agg(F.sum(F.char_length("text"))).first()[0])
+        return count(texts)
+
+    monkeypatch.setattr(quality, "count_sequences", counted)
+    got = {r.doc_id: r.accepted for r in quality.judge_documents(df, df.where("doc_id < 400"), learned=20_000).collect()}
+    assert 20_000 < learned[0] < 60_000
+    assert not got[900] and sum(got[i] for i in range(400)) >= 390
+
+
 def test_rare_languages_have_their_own_threshold(spark):
     # Made up: every text of the rare language has mostly words of its own.
     rows = [(i, prose(i, 120), "en", 0) for i in range(160)]
