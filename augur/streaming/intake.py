@@ -39,7 +39,7 @@ def stream_ride_hours(spark: SparkSession, landing: str, out_dir: str,
 
 
 def curated_ride_hours(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/curated").select(*rides.CURATED)
+    return upsert.read_latest(spark, f"{out_dir}/curated").select(*rides.CURATED)
 
 
 def quarantined_ride_hours(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_daily_demand(spark: SparkSession, landing: str, out_dir: str,
 
 
 def curated_daily_demand(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/curated").select(*demand.CURATED)
+    return upsert.read_latest(spark, f"{out_dir}/curated").select(*demand.CURATED)
 
 
 def daily_demand_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:

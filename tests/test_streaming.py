@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from augur.plans import demand, rides
-from augur.streaming import intake
+from augur.streaming import intake, upsert
 from tests.conftest import ODD, SMALL
 
 
@@ -53,3 +53,32 @@ def test_demand_stream_matches_batch(spark):
     intake.stream_daily_demand(spark, landing, out, files_per_batch=1)
     expected = demand.curate_demand(spark.read.parquet(os.path.join(ODD, "daily_demand.parquet")))
     _same(intake.curated_daily_demand(spark, out), expected)
+
+
+def test_stopped_merge_loses_no_row(spark, monkeypatch):
+    """A stop after the new rows are written and before they count leaves the table as it was."""
+    rows = pq.read_table(os.path.join(SMALL, "ride_hours.parquet"))
+    landing = tempfile.mkdtemp(prefix="rides-landing-")
+    out = tempfile.mkdtemp(prefix="rides-out-")
+    _land(rows, landing, "ride_hours", [("a", list(range(0, rows.num_rows, 2)))])
+    intake.stream_ride_hours(spark, landing, out)
+    before = intake.curated_ride_hours(spark, out).toPandas()
+    _land(rows, landing, "ride_hours", [("b", list(range(1, rows.num_rows, 2)))])
+
+    def stop(*args):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "write_file", stop)
+        with pytest.raises(Exception, match="stopped"):
+            intake.stream_ride_hours(spark, landing, out)
+    _same(intake.curated_ride_hours(spark, out), spark.createDataFrame(before, intake.curated_ride_hours(spark, out).schema))
+    intake.stream_ride_hours(spark, landing, out)
+    expected, _ = rides.curate_readings(spark.read.parquet(os.path.join(SMALL, "ride_hours.parquet")))
+    _same(intake.curated_ride_hours(spark, out), expected)
+
+
+def test_stream_folder_ignores_how_a_source_is_written(spark, monkeypatch):
+    first = upsert.output_folder(spark, "rides", "file:/data/rides")
+    monkeypatch.chdir(tempfile.mkdtemp())
+    assert first == upsert.output_folder(spark, "rides", "file:/data/rides/") == upsert.output_folder(spark, "rides", "/data/rides")
