@@ -3,15 +3,21 @@ forecasts, gradient evaluation and the shared curated feature frame."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from augur.core.frames import distinct_rows
 from augur.core.session import new_version
 from augur.operators import drift, metrics, split
 from augur.operators.encode import latest_per_key
+from augur.sources.archives import read_zipped_csv
 from augur.sources.tables import read_table, write_table
 
+log = logging.getLogger(__name__)
+
 FEATURES = ["temp", "atemp", "hum", "windspeed", "hr", "weekday", "season", "holiday", "workingday"]
 TARGET = "cnt"
 CURATED = ["station_id", "ts", "reading_id", "season", "holiday", "workingday", "weekday", "temp",
@@ -62,6 +68,24 @@ def ride_hours_intake(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/curated")
 
 
+#: Columns of exported readings.
+READING = ("reading_id long, station_id long, dteday date, hr int, season int, holiday int, workingday int, weekday int, "
+           "temp double, atemp double, hum double, windspeed double, cnt int, loaded_at timestamp_ntz")
+
+
+def archived_readings(spark: SparkSession, path: str, member: str = "hour.csv") -> DataFrame:
+    """Readings of all zipped exports in a folder.
+
+    They are unpacked once, to a new table. Exports without the member are named in the log.
+    """
+    out = new_version(spark, "ride_archives")
+    write_table(read_zipped_csv(spark, path, member, StructType.fromDDL(READING)), out, partition_by=["found"])
+    read = spark.read.schema(f"archive string, {READING}, found boolean").parquet(out)
+    for row in read.where("not found").select("archive").toLocalIterator():
+        log.warning("no %s in %s", member, row.archive)
+    return read.where("found").drop("archive", "found")
+
+
 def model_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Curated rows with the hour of day restored from ``ts`` and every model
     feature present."""
