@@ -34,6 +34,8 @@ CARD = r"(?<!\d)(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5}|\d{1
 PHONE = r"(?<![\d(+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 #: A country code and 8 to 15 digits in all, however they are grouped.
 WORLD_PHONE = r"(?<![\d(+])\+[1-9](?:[ ./()-]{0,2}\d){7,14}(?!\d)"
+#: Country codes have one digit (1 and 7), two (those listed) or three.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ .-]?"
 IDENTITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
@@ -189,7 +191,7 @@ def pseudonym(value: Column, key: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
     name = F.substring_index(value, "@", 1)
-    country = F.regexp_extract(value, r"^\+\d{1,3}[ .-]?", 0)
+    country = F.regexp_extract(value, COUNTRY, 0)
     return (F.when(whole(DATE), _date(value, key))
             .when(whole(WRITTEN_DATE), _written_date(value, key))
             .when(whole(ADDRESS), _address(value, key))
