@@ -6,9 +6,10 @@ interval of rows. Taking the words before an interval's suffixes extends it to t
 the interval of a phrase lie those of its extensions to the right. So a few passes over the index
 list all phrases with their counts. Spark sums the counts of all shards.
 
-A phrase can't be more frequent than its words and pairs. Frequent words are counted first, then
-frequent pairs of them, and shards leave out what holds others. They test it in bit fields of fixed
-size; a wrong hit there costs time but changes no count.
+A phrase can't be more frequent than its words, pairs and triples. Frequent words are counted first, then
+frequent pairs of them, then triples of those, and shards leave out what holds others. Pairs and triples are
+counted under short names, which some share, and tested in bit fields of fixed size; a wrong hit there
+costs time but changes no count.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from augur.llm.frames import map_batches, pick, stored
-from augur.llm.hashing import blocks, byte_table, mix
+from augur.llm.hashing import blocks, buffers, byte_table, mix
 from augur.sources.tables import read_table
 
-#: Bytes of text that a task indexes at a time.
-SHARD_BYTES = 32 << 20
-#: Bits of the fields that tell frequent words and pairs; 8 MB each.
+#: Bytes of text that a task indexes at a time. Its index takes some fifty times as much memory.
+SHARD_BYTES = 2 << 20
+#: Bits of the fields that tell frequent words, pairs and triples; 8 MB each.
 FIELD_BITS = 1 << 26
 #: Parts in which a language's phrases are ranked before the best of all parts are.
 PARTS = 16
@@ -84,14 +85,21 @@ class Shard:
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    """Rows in runs of about ``SHARD_BYTES``, however large the batches are; a text is never cut."""
     texts, langs, size = [], [], 0
     for batch in batches:
-        texts.append(batch["text"].cast(pa.large_string()))
-        langs.append(batch["lang"])
-        size += batch["text"].nbytes
-        if size >= SHARD_BYTES:
-            yield Shard(pa.concat_arrays(texts), pa.concat_arrays(langs))
-            texts, langs, size = [], [], 0
+        _, offsets = buffers(batch["text"])
+        cuts = np.searchsorted(offsets, np.arange(SHARD_BYTES, offsets[-1], SHARD_BYTES))
+        cuts = np.unique([0, *cuts, len(batch)]).tolist()
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            texts.append(batch["text"].slice(a, b - a).cast(pa.large_string()))
+            langs.append(batch["lang"].slice(a, b - a))
+            size += int(offsets[b] - offsets[a])
+            if size >= SHARD_BYTES:
+                shard = Shard(pa.concat_arrays(texts), pa.concat_arrays(langs))
+                texts, langs, size = [], [], 0
+                yield shard
+                del shard
     if texts:
         yield Shard(pa.concat_arrays(texts), pa.concat_arrays(langs))
 
@@ -101,6 +109,11 @@ def pair_names(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(mix(left, 3) + right, 5)
 
 
+def _short(names: np.ndarray) -> pa.Array:
+    """The lower half of names. It takes half the space in a shuffle and holds all bits that fields use."""
+    return pa.array(names.astype(np.uint32).view(np.int32))
+
+
 def _in_field(names: np.ndarray, field: np.ndarray) -> np.ndarray:
     bit = names & np.uint64(FIELD_BITS - 1)
     return (field[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
@@ -186,21 +199,42 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
                 if length == 2:
                     place = at[place]
                     names = pair_names(shard.hashes[place], shard.hashes[place + 1])
-                    yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts)], ["name", "n"])
+                    yield pa.RecordBatch.from_arrays([_short(names), pa.array(counts)], ["name", "n"])
+
+    def often(function) -> DataFrame:
+        return map_batches(docs, function, "name int, n long").groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+    together = share(_field(often(to_pairs)))
+
+    def joined(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        """Places of words in frequent pairs, and which of them don't form one with the word before."""
+        at, first = kept(shard)
+        names = shard.hashes[at]
+        first[1:] |= ~_in_field(pair_names(names[:-1], names[1:]), together.value)
+        lone = first & np.append(first[1:], True)
+        return at[~lone], first[~lone]
 
-    pairs = map_batches(docs, to_pairs, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
-    together = share(_field(pairs.where(F.col("n") >= least)))
+    def triple_names(shard: Shard, place: np.ndarray) -> np.ndarray:
+        return pair_names(pair_names(shard.hashes[place], shard.hashes[place + 1]), shard.hashes[place + 2])
+
+    def to_triples(batches):
+        for shard in _shards(batches):
+            at, first = joined(shard)
+            for length, place, counts in index_phrases(shard.hashes[at], first, 3):
+                if length == 3:
+                    yield pa.RecordBatch.from_arrays([_short(triple_names(shard, at[place])), pa.array(counts)], ["name", "n"])
+
+    triples = share(_field(often(to_triples))) if longest > 2 else None
 
     def to_phrases(batches):
         for shard in _shards(batches):
-            at, first = kept(shard)
-            names = shard.hashes[at]
-            first[1:] |= ~_in_field(pair_names(names[:-1], names[1:]), together.value)
-            lone = first & np.append(first[1:], True)
-            at, first = at[~lone], first[~lone]
+            at, first = joined(shard)
             for length, place, counts in index_phrases(shard.hashes[at], first, longest):
                 if length > 1:
                     place = at[place]
+                    for i in range(length - 2):
+                        frequent_triple = _in_field(triple_names(shard, place + i), triples.value)
+                        place, counts = place[frequent_triple], counts[frequent_triple]
                     members = shard.hashes[place[:, None] + np.arange(length)].view(np.int64).ravel()
                     members = pa.ListArray.from_arrays(pa.array(np.arange(len(place) + 1, dtype=np.int32) * length),
                                                        pa.array(members))

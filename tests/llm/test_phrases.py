@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from augur.llm import hashing, phrases
 from tests.llm.rows import COLUMNS, documents
@@ -60,3 +61,12 @@ def test_index_counts_overlapping_phrases():
     found = {(n, *words[p:p + n].tolist()): c for n, places, counts in phrases.index_phrases(words, first, 3)
              for p, c in zip(places, counts)}
     assert found == {(1, 7): 6, (1, 9): 1, (2, 7, 7): 4, (2, 7, 9): 1, (3, 7, 7, 7): 2, (3, 7, 7, 9): 1}
+
+
+def test_a_large_batch_is_indexed_in_bounded_parts(monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 1000)
+    texts = ["a b c d e " * (i % 7) for i in range(400)] + [None]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(["en"] * 401)], ["text", "lang"])
+    shards = list(phrases._shards(iter([batch, batch.slice(399), batch.slice(0, 0)])))
+    assert max(len(s.data) for s in shards) <= 2 * 1000 + max(map(len, texts[:-1]))
+    assert sum(len(s.hashes) for s in shards) == sum(len((t or "").split()) for t in [*texts, *texts[399:]])
