@@ -104,9 +104,9 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
                       percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
-    Returns a row per input row: ``key``, ``n_shingles`` (size of its set), ``links``
-    (number of different similar sets compared with it) and ``component_id``, the smallest
-    key that is reachable over links. Null or empty texts and texts without words are
+    Returns a row per input row: ``key``, ``n_shingles`` (size of its set) and ``component_id``, the
+    smallest key that is reachable over links. Every link counts, also those of rows without a key; pairs are
+    only left uncompared where other links already join them. Null or empty texts and texts without words are
     linked with nothing. Repeated rows stay, in one component. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -196,16 +196,12 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
         links = links.union(more).distinct()
         roots = components(links, spark)
 
-    counted = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
-               .agg(F.count("*").alias("links")))
     placed = (member.groupBy("node").agg(F.min("doc").alias("first")).where("node is not null")
-              .join(roots, "node", "left").join(counted, "node", "left")
-              .withColumn("root", F.coalesce("root", "node")))
+              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     named = placed.groupBy("root").agg(F.min("first").alias("component"))
-    placed = placed.join(named, "root").select("node", "links", "component")
+    placed = placed.join(named, "root").select("node", "component")
     return member.join(placed, "node", "left").select(
-        F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("links", F.lit(0)).alias("links"),
-        F.coalesce("component", "doc").alias("component_id"))
+        F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
 
 
 def _compare(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -239,8 +235,18 @@ def _compare(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, pe
             yield pa.RecordBatch.from_arrays([batch["node"], pa.ListArray.from_arrays(offsets, values)],
                                              ["node", "shingles"]).filter(own)
 
-    sets = stored(map_batches(docs.join(nodes.join(needed, "node").select("node", "doc"), "doc").select("node", "text"),
-                              to_sets, "node long, shingles array<long>"), "sets")
+    def to_named_sets(batches):
+        for batch in batches:
+            for s in shingle_sets(batch["text"], words):
+                if len(s):
+                    yield pa.RecordBatch.from_arrays([pa.array([set_node(s)]), pa.array([s.view(np.int64)])], ["node", "shingles"])
+
+    named = nodes.join(needed, "node").select("node", "doc")
+    sets = map_batches(docs.join(named, "doc").select("node", "text"), to_sets, "node long, shingles array<long>")
+    if not nodes.where("doc is null").isEmpty():  # texts without a key are found by their sets
+        lone = map_batches(docs.where("doc is null").select("text"), to_named_sets, "node long, shingles array<long>")
+        sets = sets.union(lone.join(named.where("doc is null"), "node", "left_semi").dropDuplicates(["node"]))
+    sets = stored(sets, "sets")
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab")
 
     def to_distances(batches):

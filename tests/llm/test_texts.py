@@ -93,6 +93,16 @@ def test_large_group_of_near_copies(spark):
     assert 1 < len({component for _, component in got.values()}) < 110
 
 
+def test_texts_without_a_key_link_others(spark):
+    # Only the text in the middle is similar to both others.
+    base = prose(4, 150).split(" ")
+    texts = [" ".join(base[12 * i:] + [f"new{j}" for j in range(12 * i)]) for i in range(3)]
+    rows = [(7, texts[0], "en", 0), (None, texts[1], "en", 0), (None, texts[1], "en", 0), (9, texts[2], "en", 0)]
+    assert {i: c for i, (_, c) in brute_components([(7, *rows[0][1:]), (9, *rows[3][1:])]).items()} == {7: 7, 9: 9}
+    got = jaccard.similar_documents(spark.createDataFrame(rows, COLUMNS)).select("doc_id", "component_id").collect()
+    assert sorted(got, key=str) == sorted([(7, 7), (None, 7), (None, 7), (9, 7)], key=str)
+
+
 def test_parity_sketches_bound_the_difference():
     rng = np.random.default_rng(5)
     for n in (3, 60, 700):
