@@ -225,6 +225,20 @@ def test_quality_model_learns_from_bounded_text(spark, monkeypatch):
     assert not got[900] and sum(got[i] for i in range(400)) >= 390
 
 
+def test_quality_model_learns_from_all_text_that_is_not_held_out(spark, monkeypatch):
+    rows = [(i, f"{prose(i, 120)}. " * 20, "en", 0) for i in range(400)]
+    learned, count = [], quality.count_sequences
+
+    def counted(texts):
+        learned.append(texts.agg(F.sum(F.char_length("text"))).first()[0])
+        return count(texts)
+
+    monkeypatch.setattr(quality, "count_sequences", counted)
+    df = spark.createDataFrame(rows, COLUMNS)
+    assert quality.judge_documents(df, df).where("accepted").count() >= 390
+    assert 0.65 < learned[0] / sum(len(text) for _, text, *_ in rows) < 0.85
+
+
 def test_rare_languages_have_their_own_threshold(spark):
     # Made up: every text of the rare language has mostly words of its own.
     rows = [(i, prose(i, 120), "en", 0) for i in range(160)]
