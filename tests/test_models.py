@@ -76,3 +76,15 @@ def test_best_threshold_beats_fixed_ones(spark, query, score):
     out = query(spark, SMALL).toPandas().set_index("candidate")
     assert out.loc["best", score] >= out[score].max() - 1e-12
     assert set(out.index) == {"best", "0.5", "0.6876"}
+
+
+def test_training_rows_are_dealt_out_evenly(spark):
+    wide = spark.range(0, 12_000, 1, 6).selectExpr("id % 2 as y", "cast(id as double) as a", "cast(id % 7 as double) as b")
+    rows = models.training_rows(models.assemble(wide, ["a", "b"], "y"))
+    sizes = [len(p) for p in rows.rdd.glom().collect()]
+    assert len(sizes) == 3 and sum(sizes) == 12_000 and max(sizes) < 1.1 * min(sizes)
+    again = models.training_rows(models.assemble(wide.repartition(5), ["a", "b"], "y"))
+    assert again.count() == rows.count() and again.exceptAll(rows).count() == 0
+    assert [models.partitions_for(n) for n in (0, 5_000, 5_001, 400_000, 10 ** 9)] == [1, 1, 2, 48, 2_000]
+    rows.unpersist()
+    again.unpersist()
