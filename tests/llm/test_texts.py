@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import random
 import re
 from collections import Counter
 
@@ -126,6 +125,26 @@ def test_class_model_counts_and_base(docs):
         assert r.base_score == pytest.approx(base) and r.training == (r.doc_id in learned)
 
 
+def test_rare_words_take_the_class_of_their_neighbours(spark):
+    # Made up: 900 words that are more frequent, and names and verbs that differ only in what stands around them.
+    texts = [f"w{i}" for i in range(900)] * 30
+    texts += [t for i in range(20) for t in [f"the n{i}zz is", f"they v{i}zz him"] * 20]
+    texts += [t for i in range(5) for t in [f"the name{i} is", f"they verb{i} him"] * 200]
+    asked = ["the n3zz is", "the v3zz is", "they v3zz him", "they n3zz him"]
+    df = spark.createDataFrame(list(enumerate(texts + asked)), "doc_id long, text string")
+    got = {r.doc_id - len(texts): r for r in brown.score_texts(df, f"doc_id < {len(texts)}").collect()}
+    assert got[0].base_score == pytest.approx(got[1].base_score)
+    assert got[0].score > got[1].score + 0.5 and got[2].score > got[3].score + 0.5
+
+
+def test_joined_words_score_as_looked_up_ones(docs, monkeypatch):
+    whole = {r.doc_id: r for r in brown.score_texts(docs, "doc_id % 3 <> 0").collect()}
+    monkeypatch.setattr(brown, "LOOKUP_SHARE", 0.05)
+    for r in brown.score_texts(docs, "doc_id % 3 <> 0").collect():
+        assert r.n_known == whole[r.doc_id].n_known
+        assert (r.base_score, r.score) == pytest.approx((whole[r.doc_id].base_score, whole[r.doc_id].score))
+
+
 def test_exchange_finds_alternating_classes():
     # Made up: units 0-4 are always followed by units 5-9 and the other way round.
     table = np.zeros((11, 11))
